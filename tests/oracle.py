@@ -40,6 +40,14 @@ def _norm(v):
     return v
 
 
+def _key_value(v):
+    if isinstance(v, float) and v.is_integer():
+        return int(v)
+    if hasattr(v, "date") and callable(v.date) and not isinstance(v, str):
+        return v.date()
+    return v
+
+
 def _close(a, b, rel: float) -> bool:
     a, b = _norm(a), _norm(b)
     if a is None or b is None:
@@ -61,7 +69,7 @@ def assert_same(spark_df, con, sql: str, key: list[str], rel: float = 1e-6, colu
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
 
     def keyf(r):
-        return tuple(str(_norm(r[k])) for k in key)
+        return tuple(str(_key_value(_norm(r[k]))) for k in key)
 
     g = {keyf(r): r for r in got.to_dict("records")}
     w = {keyf(r): r for r in want.to_dict("records")}
