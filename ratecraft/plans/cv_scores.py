@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import seeded_uniform_key
 from ratecraft.functions.stats import student_t_two_sided_p
-from ratecraft.operators.ranking import exact_percentiles
 from ratecraft.operators.signed_rank import signed_rank_test
 from ratecraft.sources.tables import Tables
 
@@ -111,8 +110,9 @@ def bootstrap_difference_ci(
 
     A pair holds one difference per common fold, so its differences form a
     short array; each resample draws fold indexes from a seeded hash of (pair,
-    resample, slot). The resampled means are then cut at 2.5 % and 97.5 %
-    with the exact percentile operator.
+    resample, slot). Each pair then holds exactly ``resamples`` means, a group
+    size set by the parameter rather than the data, so the exact ``percentile``
+    aggregate (linear interpolation) cuts them at 2.5 % and 97.5 %.
     """
     pairs = paired_folds(spark, data_dir, metric)
     arrays = pairs.groupBy(*PAIR).agg(
@@ -131,7 +131,8 @@ def bootstrap_difference_ci(
         )["d"],
     ) / n
     means = draws.select(*PAIR, mean.alias("_m"))
-    ci = exact_percentiles(means, PAIR, "_m", [0.025, 0.975], ["ci_low", "ci_high"])
+    ci = means.groupBy(*PAIR).agg(F.percentile("_m", [0.025, 0.975]).alias("_ci")).select(
+        *PAIR, F.col("_ci")[0].alias("ci_low"), F.col("_ci")[1].alias("ci_high"))
     return arrays.select(*PAIR, "n", "mean_diff").join(ci, on=PAIR, how="left")
 
 
