@@ -17,7 +17,7 @@ fold or the holdout never leaks into its own features.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,16 +71,22 @@ def _d(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("double")
 
 
-def raw_features(train: DataFrame, rows: DataFrame) -> DataFrame:
+def _carried(rows: DataFrame, keep: Sequence[str], used: Sequence[str]) -> list[str]:
+    return [c for c in keep if c not in used]
+
+
+def raw_features(train: DataFrame, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     codes = fit_ordinal_codes(train, ORDINAL_COLUMNS)
-    coded = codes.transform(rows.select("IDpol", *ORDINAL_COLUMNS, *NUMERIC_COLUMNS))
-    return coded.select("IDpol", *[_d(c).alias(c) for c in RAW_FEATURES])
+    extra = _carried(rows, keep, ["IDpol", *RAW_FEATURES])
+    coded = codes.transform(rows.select("IDpol", *ORDINAL_COLUMNS, *NUMERIC_COLUMNS, *extra))
+    return coded.select("IDpol", *[_d(c).alias(c) for c in RAW_FEATURES], *extra)
 
 
-def actuarial_features(train: DataFrame, rows: DataFrame) -> DataFrame:
+def actuarial_features(train: DataFrame, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     te = fit_target_encoding(train, TARGET_ENCODED_COLUMNS, TARGET)
+    extra = _carried(rows, keep, ["IDpol", *TARGET_ENCODED_COLUMNS, *ACTUARIAL_FEATURES])
     base = rows.select(
-        "IDpol", *TARGET_ENCODED_COLUMNS,
+        "IDpol", *TARGET_ENCODED_COLUMNS, *extra,
         right_closed_band("BonusMalus", BONUS_MALUS_EDGES).alias("bm_bin"),
         right_closed_band("VehPower", VEHICLE_POWER_EDGES).alias("pow_group"),
         right_closed_band("DrivAge", DRIVER_AGE_EDGES).alias("age_band"),
@@ -93,14 +99,15 @@ def actuarial_features(train: DataFrame, rows: DataFrame) -> DataFrame:
         "bm_x_age", F.col("bm_bin") * F.col("age_band")
     )
     encoded = te.transform(base)
-    return encoded.select("IDpol", *[_d(c).alias(c) for c in ACTUARIAL_FEATURES])
+    return encoded.select("IDpol", *[_d(c).alias(c) for c in ACTUARIAL_FEATURES], *extra)
 
 
-def gbm_features(train: DataFrame, rows: DataFrame) -> DataFrame:
+def gbm_features(train: DataFrame, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     te = fit_target_encoding(train, TARGET_ENCODED_COLUMNS, TARGET)
     young = (_d("DrivAge") < YOUNG_DRIVER_BELOW).cast("double")
+    extra = _carried(rows, keep, ["IDpol", *TARGET_ENCODED_COLUMNS, *GBM_FEATURES])
     base = rows.select(
-        "IDpol", *TARGET_ENCODED_COLUMNS,
+        "IDpol", *TARGET_ENCODED_COLUMNS, *extra,
         *[_d(c).alias(c) for c in ("VehPower", "VehAge", "DrivAge", "BonusMalus")],
         F.log1p(_d("Density")).alias("log_density"),
         area_ordinal("Area").alias("area_ordinal"),
@@ -112,22 +119,24 @@ def gbm_features(train: DataFrame, rows: DataFrame) -> DataFrame:
         (young * _d("VehPower")).alias("young_x_power"),
         (_d("VehPower") / (_d("VehAge") + F.lit(1.0))).alias("vehicle_value_proxy"),
     )
-    return te.transform(base).select("IDpol", *[_d(c).alias(c) for c in GBM_FEATURES])
+    return te.transform(base).select("IDpol", *[_d(c).alias(c) for c in GBM_FEATURES], *extra)
 
 
-FEATURE_SETS: dict[str, tuple[Callable[[DataFrame, DataFrame], DataFrame], list[str]]] = {
+FEATURE_SETS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
     "raw": (raw_features, RAW_FEATURES),
     "actuarial": (actuarial_features, ACTUARIAL_FEATURES),
     "gbm": (gbm_features, GBM_FEATURES),
 }
 
 
-def build_features(feature_set: str, train: DataFrame, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Features of ``rows`` for ``feature_set`` with encoders fitted on ``train``."""
+def build_features(
+    feature_set: str, train: DataFrame, rows: DataFrame, keep: Sequence[str] = ()
+) -> tuple[DataFrame, list[str]]:
+    """Features of ``rows`` for ``feature_set`` with encoders fitted on ``train``; ``keep`` columns ride along."""
     if feature_set not in FEATURE_SETS:
         raise ValueError(f"unknown feature set {feature_set!r}; choose one of {sorted(FEATURE_SETS)}")
     builder, names = FEATURE_SETS[feature_set]
-    return builder(train, rows), list(names)
+    return builder(train, rows, keep), list(names)
 
 
 def dev_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
