@@ -40,6 +40,11 @@ def small_dir() -> str:
     return os.path.join(_data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(_data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(_data_root(), "odd")
