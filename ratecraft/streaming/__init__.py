@@ -1,0 +1 @@
+"""Streaming jobs: validating forecast files as they arrive."""
