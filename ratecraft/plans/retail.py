@@ -42,8 +42,13 @@ def regime(family: str = "family") -> F.Column:
 
 
 def distinct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """store_sales with repeated rows once (rows equal in id are copies)."""
-    return Tables(spark, data_dir).store_sales.dropDuplicates(["id"])
+    """store_sales with repeated rows once.
+
+    Rows equal in id are whole copies, so a plain ``distinct`` keeps the same
+    rows as de-duplicating on id. It runs as a hash aggregate with map-side
+    combining instead of the sort that ``first`` over string columns needs.
+    """
+    return Tables(spark, data_dir).store_sales.distinct()
 
 
 def sales_span(sales: DataFrame) -> tuple[dt.date, dt.date]:
