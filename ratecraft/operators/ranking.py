@@ -6,7 +6,9 @@ policies that is one task per model. The operators here range-partition the
 rows on (group, order) instead, so a big group spreads over many partitions,
 number the rows inside each partition, and add the row counts of the earlier
 partitions from a small per-partition table (at most partitions + groups
-rows). Everything stays in the JVM; nothing is collected to the driver.
+rows). The numbered partitions are checkpointed before they are read twice:
+Spark may sample other range bounds, or merge partitions differently, each time
+it plans a range exchange, and the two reads must agree on who sits where.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import col_of
+from ratecraft.session import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -50,6 +53,8 @@ def row_positions(
         .withColumn("_rp_part", F.shiftright(F.col("_rp_mid"), _LOCAL_BITS))
         .withColumn("_rp_idx", F.col("_rp_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     )
+    checkpoint_root(df.sparkSession)
+    keyed = keyed.checkpoint()
     stats = keyed.groupBy("_rp_part", *by).agg(
         F.min("_rp_idx").alias("_rp_first"), F.count(F.lit(1)).alias("_rp_cnt")
     )
@@ -57,7 +62,8 @@ def row_positions(
         Window.unboundedPreceding, -1
     )
     stats = stats.withColumn("_rp_before", F.coalesce(F.sum("_rp_cnt").over(earlier), F.lit(0)))
-    out = keyed.join(stats.drop("_rp_cnt"), on=["_rp_part", *by], how="inner")
+    same = [F.col("r._rp_part") == F.col("s._rp_part"), *[F.col(f"r.{b}").eqNullSafe(F.col(f"s.{b}")) for b in by]]
+    out = keyed.alias("r").join(stats.alias("s"), on=same).select("r.*", "s._rp_first", "s._rp_before")
     out = out.withColumn(name, F.col("_rp_idx") - F.col("_rp_first") + F.col("_rp_before") + F.lit(1))
     return out.drop("_rp_mid", "_rp_part", "_rp_idx", "_rp_first", "_rp_before")
 
@@ -77,6 +83,34 @@ def equal_count_bin(position: str | Column, n: str | Column, bins: int) -> Colum
     ).otherwise(r + F.floor((i - big - F.lit(1)) / q) + F.lit(1)).cast("int")
 
 
+def _value_positions(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct value: how many rows lie before it (``_before``) and up to it (``_last``).
+
+    Rows are counted per value before anything is ordered, so a value that most
+    rows share is a single row here.
+    """
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    keys = [F.col(b) for b in by] + [F.col(value)]
+    checkpoint_root(df.sparkSession)
+    placed = (
+        counts.repartitionByRange(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
+    )
+    groups = [F.col(b) for b in by]
+    totals = placed.groupBy("_part", *by).agg(F.sum("_c").alias("_t"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_base", F.coalesce(F.sum("_t").over(earlier), F.lit(0)))
+    same = [F.col("r._part") == F.col("s._part"), *[F.col(f"r.{b}").eqNullSafe(F.col(f"s.{b}")) for b in by]]
+    inside = Window.partitionBy("_part", *groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        placed.alias("r").join(totals.alias("s"), on=same).select("r.*", "s._base")
+        .withColumn("_last", F.col("_base") + F.sum("_c").over(inside))
+        .withColumn("_before", F.col("_last") - F.col("_c"))
+        .drop("_part", "_base", "_c")
+    )
+
+
 def exact_percentiles(
     df: DataFrame,
     by: Sequence[str],
@@ -88,15 +122,16 @@ def exact_percentiles(
 
     Matches numpy's default (``linear``) method: position h = (n - 1) p, value
     = x[floor h] + (h - floor h)(x[ceil h] - x[floor h]). Null values are
-    ignored. Only the two order statistics around each requested position are
-    fetched, so no group is ever held in memory.
+    ignored. Values are counted before they are ordered and only the two order
+    statistics around each requested position are fetched, so no group is ever
+    held in memory and a value that most rows share costs one row.
     Returns one row per group with ``by`` columns and one column per prob.
     """
     by = list(by)
     names = list(names) if names else [f"p{p}" for p in probs]
     base = df.select(*by, F.col(value).cast("double").alias("_pv")).where(F.col("_pv").isNotNull())
-    ranked = row_positions(base, by, ["_pv"], name="_pr")
-    counts = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_pn"))
+    ranked = _value_positions(base, by, "_pv").checkpoint()
+    counts = ranked.groupBy(*by).agg(F.max("_last").alias("_pn"))
     wanted = counts.select(
         *by,
         F.explode(
@@ -112,36 +147,28 @@ def exact_percentiles(
         (F.ceil("_w.h") + 1).alias("_hi"),
         (F.col("_w.h") - F.floor("_w.h")).alias("_frac"),
     )
-    positions = wanted.select(*by, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pr")).distinct()
-    picked = ranked.join(positions, on=[*by, "_pr"], how="left_semi")
-    lo = picked.select(*by, F.col("_pr").alias("_lo"), F.col("_pv").alias("_vlo"))
-    hi = picked.select(*by, F.col("_pr").alias("_hi"), F.col("_pv").alias("_vhi"))
-    joined = wanted.join(lo, on=[*by, "_lo"]).join(hi, on=[*by, "_hi"])
+    positions = wanted.select(*by, "_pk", "_frac", F.explode(F.array("_lo", "_hi")).alias("_at"), "_lo")
+    holds = [F.col("_at") > F.col("_before"), F.col("_at") <= F.col("_last")]
+    same = [F.col(f"w.{b}").eqNullSafe(F.col(f"v.{b}")) for b in by]
+    joined = (
+        ranked.alias("v").join(positions.alias("w"), on=[*same, *holds])
+        .groupBy(*[F.col(f"w.{b}").alias(b) for b in by], "_pk", "_frac")
+        .agg(F.min("_pv").alias("_vlo"), F.max("_pv").alias("_vhi"))
+    )
     joined = joined.withColumn("_val", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-    out = counts.select(*by)
-    pivot = joined.groupBy(*by).agg(
+    return joined.groupBy(*by).agg(
         *[F.max(F.when(F.col("_pk") == k, F.col("_val"))).alias(nm) for k, nm in enumerate(names)]
     )
-    if by:
-        return out.join(pivot, on=by, how="left")
-    return pivot
 
 
 def average_ranks(
-    df: DataFrame, by: Sequence[str], value: str, tie_breaker: Sequence[str], name: str = "avg_rank"
+    df: DataFrame, by: Sequence[str], value: str, name: str = "avg_rank"
 ) -> DataFrame:
     """Add ``name`` = average rank of ``value`` within each ``by`` group (ties share the mean rank)."""
     by = list(by)
-    ranked = row_positions(df, by, [value, *tie_breaker], name="_ar_rn")
-    ties = ranked.groupBy(*by, value).agg(
-        ((F.min("_ar_rn") + F.max("_ar_rn")) / F.lit(2.0)).alias(name)
+    ties = _value_positions(df, by, value).select(
+        *[F.col(b).alias(f"_k_{b}") for b in by], F.col(value).alias("_k_value"),
+        ((F.col("_before") + F.col("_last") + 1) / F.lit(2.0)).alias(name),
     )
-    return ranked.drop("_ar_rn").join(ties, on=[*by, value], how="inner")
-
-
-def rank_by_window(
-    df: DataFrame, partition: Sequence[str], order: Sequence[Column], name: str = "rank"
-) -> DataFrame:
-    """``row_number`` inside small groups (few rows per group, e.g. configs of one experiment)."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
+    same = [F.col(b).eqNullSafe(F.col(f"_k_{b}")) for b in by] + [F.col(value).eqNullSafe(F.col("_k_value"))]
+    return df.join(ties, on=same).drop("_k_value", *[f"_k_{b}" for b in by])

@@ -33,7 +33,7 @@ def signed_rank_test(df: DataFrame, keys: Sequence[str], d: str, id_cols: Sequen
     nz = df.where(F.col(d).isNotNull() & (F.col(d) != 0)).select(
         *keys, *id_cols, F.col(d).alias("_d"), F.abs(F.col(d)).alias("_ad")
     )
-    ranked = average_ranks(nz, keys, "_ad", list(id_cols), name="_r")
+    ranked = average_ranks(nz, keys, "_ad", name="_r")
     sums = ranked.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("m"),
         F.sum(F.when(F.col("_d") > 0, F.col("_r")).otherwise(0.0)).alias("_wp"),
@@ -43,7 +43,7 @@ def signed_rank_test(df: DataFrame, keys: Sequence[str], d: str, id_cols: Sequen
         F.sum(F.pow(F.col("_t"), 3) - F.col("_t")).alias("_tie")
     )
     small = sums.where(F.col("m") <= EXACT_LIMIT).select(*keys)
-    exact_ranks = ranked.join(F.broadcast(small), on=keys, how="left_semi").groupBy(*keys).agg(
+    exact_ranks = ranked.join(small, on=keys, how="left_semi").groupBy(*keys).agg(
         F.collect_list("_r").alias("_ranks")
     )
     stats = sums.join(ties, on=keys, how="left").join(exact_ranks, on=keys, how="left")

@@ -115,7 +115,7 @@ def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("value")) for v in variables
         ])).alias("kv"),
     ).select("IDpol", "kv.variable", "kv.value")
-    ranked = average_ranks(long, ["variable"], "value", ["IDpol"], name="r")
+    ranked = average_ranks(long, ["variable"], "value", name="r")
     fac = ranked.where(F.col("variable").isin(*CORRELATION_FACTORS)).select(
         "IDpol", F.col("variable").alias("factor"), F.col("value").alias("x"), F.col("r").alias("rx")
     )

@@ -308,7 +308,7 @@ def prediction_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(F.lit("b").alias("side"), F.col("pred_b").alias("v")),
         )).alias("s"),
     ).select(*keys, "IDpol", F.col("s.side").alias("side"), F.col("s.v").alias("v"))
-    ranked = average_ranks(sides, [*keys, "side"], "v", ["IDpol"], name="r")
+    ranked = average_ranks(sides, [*keys, "side"], "v", name="r")
     ra = ranked.where(F.col("side") == "a").select(*keys, "IDpol", F.col("r").alias("ra"))
     rb = ranked.where(F.col("side") == "b").select(*keys, "IDpol", F.col("r").alias("rb"))
     with_ranks = pairs.join(ra, on=[*keys, "IDpol"]).join(rb, on=[*keys, "IDpol"])
