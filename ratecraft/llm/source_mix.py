@@ -134,3 +134,15 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         sizes.join(taken, "doc_id", "left").join(F.broadcast(goal), F.col("source").eqNullSafe(F.col("_source")))
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
     )
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` as the mix of their sources has them: a document appears once for each time that the mix begins it.
+
+    Documents without words, and those whose source has taken its target before
+    their turn, don't appear. Rows that repeat an id come and go together.
+    """
+    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-words")
+    mix, _ = mix_sources(sizes)
+    begun = mix.where("start = 0").select(F.col("doc_id").alias("_begun"), "repeat").distinct()
+    return docs.join(begun, docs["doc_id"].eqNullSafe(F.col("_begun"))).select(*[docs[c] for c in docs.columns])
