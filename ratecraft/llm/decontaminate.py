@@ -5,6 +5,10 @@ Split into one piece more than that budget, at least one piece must appear
 unchanged. So each piece's opening words are looked up among the word runs of
 every document, and only around such hits the true edit distance is computed,
 with Myers' bit-parallel algorithm over words.
+
+The pieces of short items are looked up whole, by their own lengths, so that
+they don't shorten the openings of all others. An item too short for any edit is
+one piece, and finding that piece is finding the item.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from ratecraft.llm.tables import corpus_table
 from ratecraft.llm.word_hashes import sequence_hashes, text_words
 
 BUDGET = 0.15
-LEAST_WORDS = 8
+SHORT_WORDS = 8
 BLOCK_BYTES = 16_000_000
 
 _MATCHES = "array<struct<item_id:bigint,start:bigint,stop:bigint,edits:int>>"
@@ -64,41 +68,53 @@ class ItemIndex:
         for first, hashes, bounds in text_words(texts):
             for k in range(len(bounds) - 1):
                 words = hashes[bounds[k] : bounds[k + 1]]
-                if len(words) < LEAST_WORDS:
+                if not len(words):
                     continue
                 edits = int(budget * len(words))
                 cuts = np.linspace(0, len(words), edits + 2).astype(int).tolist()
                 pieces += [(len(self.items), a, b - a) for a, b in zip(cuts, cuts[1:], strict=False)]
                 self.items.append((ids[first + k], words, edits))
-        self.length = min((n for _, _, n in pieces), default=1)
-        self.openings: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for item, start, _ in pieces:
-            self.openings[int(sequence_hashes(self.items[item][1][start : start + self.length], self.length)[0])].append((item, start))
+        common = min((n for item, _, n in pieces if len(self.items[item][1]) >= SHORT_WORDS), default=1)
+        self.openings: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+        for item, start, n in pieces:
+            words = self.items[item][1]
+            length = n if len(words) < SHORT_WORDS else common
+            self.openings[length][int(sequence_hashes(words[start : start + length], length)[0])].append((item, start))
+        self.openings = {length: dict(openings) for length, openings in self.openings.items()}
         # Most runs of words fail a look at their first 16 bits.
-        self.possible = np.zeros(1 << 16, bool)
-        known = np.array(sorted(self.openings), np.uint64)
-        self.possible[(known >> np.uint64(48)).astype(np.int64)] = True
-        self.known = known
+        self.known, self.possible = {}, {}
+        for length, openings in self.openings.items():
+            self.known[length] = known = np.array(sorted(openings), np.uint64)
+            self.possible[length] = np.zeros(1 << 16, bool)
+            self.possible[length][(known >> np.uint64(48)).astype(np.int64)] = True
+
+    def runs(self, words: np.ndarray) -> dict[int, np.ndarray]:
+        """Hashes of the word runs of every length that is looked up."""
+        return {length: sequence_hashes(words, length) for length in self.openings}
 
-    def matches(self, words: np.ndarray, runs: np.ndarray) -> list[dict]:
+    def matches(self, words: np.ndarray, runs: dict[int, np.ndarray]) -> list[dict]:
         """Items found in a document, by place: item_id, start and stop (in words), edits."""
-        near = np.flatnonzero(self.possible[(runs >> np.uint64(48)).astype(np.int64)])
-        hits = near[np.isin(runs[near], self.known)]
         found: dict[tuple[int, int], dict] = {}
         checked: dict[int, int] = {}
-        for at in hits.tolist():
-            for item, start in self.openings[int(runs[at])]:
-                item_id, pattern, edits = self.items[item]
-                begin = at - start
-                if checked.get(item, -(10**18)) == begin:  # another piece of the same stretch
-                    continue
-                checked[item] = begin
-                low, high = max(0, begin - edits), min(len(words), begin + len(pattern) + edits)
-                distance, end = least_edits(pattern.tolist(), words[low:high].tolist())
-                if distance <= edits:
-                    back, length = least_edits(pattern[::-1].tolist(), words[low : low + end][::-1].tolist())
-                    stop = low + end
-                    found[item, stop] = {"item_id": item_id, "start": stop - length, "stop": stop, "edits": min(distance, back)}
+        for length, openings in self.openings.items():
+            here = runs[length]
+            near = np.flatnonzero(self.possible[length][(here >> np.uint64(48)).astype(np.int64)])
+            for at in near[np.isin(here[near], self.known[length])].tolist():
+                for item, start in openings[int(here[at])]:
+                    item_id, pattern, edits = self.items[item]
+                    if length == len(pattern) and not edits:
+                        found[item, at + length] = {"item_id": item_id, "start": at, "stop": at + length, "edits": 0}
+                        continue
+                    begin = at - start
+                    if checked.get(item, -(10**18)) == begin:  # another piece of the same stretch
+                        continue
+                    checked[item] = begin
+                    low, high = max(0, begin - edits), min(len(words), begin + len(pattern) + edits)
+                    distance, end = least_edits(pattern.tolist(), words[low:high].tolist())
+                    if distance <= edits:
+                        back, span = least_edits(pattern[::-1].tolist(), words[low : low + end][::-1].tolist())
+                        stop = low + end
+                        found[item, stop] = {"item_id": item_id, "start": stop - span, "stop": stop, "edits": min(distance, back)}
         return sorted(found.values(), key=lambda m: (m["start"], m["stop"], m["item_id"]))
 
 
@@ -107,9 +123,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, text_col: str = "text",
 
     ``items`` has item_id and text. Words are compared without regard to A-Z or
     a-z and to the kind of white space. A match has at most ``budget`` times the
-    item's words inserted, dropped or replaced. Items of fewer than
-    ``LEAST_WORDS`` words are left out: ordinary text holds them by chance. Null
-    and empty texts match nothing. All other columns and all rows stay.
+    item's words inserted, dropped or replaced, so items of up to 6 words match
+    only word for word by default. No item is too short to be found: one of a
+    word or two matches every text that happens to hold it. Null and empty texts
+    match nothing. All other columns and all rows stay.
 
     The items are sent to the tasks in blocks of about ``BLOCK_BYTES``, each with
     a scan of its own, so a large set of benchmarks needs more time, not memory.
@@ -126,9 +143,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, text_col: str = "text",
         def find(texts, index=index):
             out = []
             for _, hashes, bounds in text_words(pa.array(texts, pa.string(), from_pandas=True)):
-                runs = sequence_hashes(hashes, index.value.length)
+                runs = index.value.runs(hashes)
                 for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                    out.append(index.value.matches(hashes[a:b], runs[a : max(a, b - index.value.length + 1)]))
+                    own = {length: run[a : max(a, b - length + 1)] for length, run in runs.items()}
+                    out.append(index.value.matches(hashes[a:b], own))
             return pd.Series(out)
 
         out = out.withColumn("matches", F.concat("matches", find(F.col(text_col))))

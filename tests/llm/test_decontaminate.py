@@ -32,7 +32,7 @@ def test_edited_items_are_found(spark):
         return f"w{rng.randrange(400)}"
 
     items = [(i, " ".join(word() for _ in range(12 + 4 * i))) for i in range(12)] + [(50, "too short"), (51, None), (52, "")]
-    rows, expected = [(900, None, 1), (901, "", 1), (902, "too short", 1), (903, " ".join(word() for _ in range(60_000)), 1)], {}
+    rows, expected = [(900, None, 1), (901, "", 1), (902, "too short", 1), (903, " ".join(word() for _ in range(60_000)), 1)], {902: [(50, 0, 2, 0)]}
     for i, text in items[:12]:
         for edits in (0, int(0.15 * len(text.split())), int(0.15 * len(text.split())) + 3):
             words = text.upper().split()
@@ -50,6 +50,23 @@ def test_edited_items_are_found(spark):
     assert {r["doc_id"] for r in clean.collect()} == {r[0] for r in rows} - {i for i, m in expected.items() if m}
 
 
+def test_short_items_are_found_word_for_word(spark):
+    items = [(n, " ".join(f"q{n}x{k}" for k in range(n))) for n in range(1, 9)] + [(40, " ".join(f"long{k}" for k in range(40)))]
+    rows, expected = [], {}
+    for n, text in items:
+        words = text.split()
+        changed = [*words[:-1], "other"]
+        for version, edits in ((words, 0), (changed, 1)):
+            rows.append((len(rows), " ".join(["some", "text", *version, "and", "more"])))
+            expected[rows[-1][0]] = [(n, edits)] if edits <= 0.15 * n else []
+    rows.append((len(rows), "q3x0 q3x1 q3x2 q1x0 Q3X0 q3x1\nq3x2 q3x0 q3x1"))
+    expected[rows[-1][0]] = [(3, 0), (1, 0), (3, 0)]
+    docs, table = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = {r["doc_id"]: [(m["item_id"], m["edits"]) for m in r["matches"]] for r in benchmark_matches(docs, table).collect()}
+    assert got == expected
+    assert {r["doc_id"] for r in clean_documents(docs, table).collect()} == {i for i, m in expected.items() if not m}
+
+
 def test_whole_table_finds_every_plain_copy(spark, data_dir):
     items = [" ".join(r["text"].split()) for r in spark.read.parquet(f"{data_dir}/benchmark.parquet").collect()]
     texts = {r["doc_id"]: " ".join((r["text"] or "").split()) for r in spark.read.parquet(f"{data_dir}/documents.parquet").collect()}
