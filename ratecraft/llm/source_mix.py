@@ -2,8 +2,9 @@
 
 The mix is a sequence of slots of equally many words. Slot t looks up the point
 ``frac(t * golden ratio)`` in the sources' cumulative shares, which spreads each
-source evenly over the sequence. The k-th slot of a source takes the k-th block
-of words from that source's shuffled documents; a source larger in the mix than
+source evenly over the sequence. Sources that got too few points for all their
+blocks, as small ones may, have the missing slots at the end. The k-th slot of a
+source takes the k-th block of words from that source's shuffled documents; a source larger in the mix than
 in the corpus starts its documents over, twice at most.
 """
 
@@ -58,7 +59,10 @@ def source_targets(
 
 
 def _slots(spark: SparkSession, targets: DataFrame, block_words: int) -> DataFrame:
-    """The schedule: slot, source and block, the slot's rank among those of its source."""
+    """The schedule: slot, source and block, the slot's rank among those of its source.
+
+    Each source has a slot for every block that its target begins.
+    """
     through = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
     wanted = F.sum("target").over(Window.partitionBy())
     shares = targets.where("target > 0").select(
@@ -78,7 +82,16 @@ def _slots(spark: SparkSession, targets: DataFrame, block_words: int) -> DataFra
     # Slot numbers take the place of hashed bits: moved up so that the running total's buckets are stretches of slots.
     bits = max(1, count.bit_length())
     ordered = looked_up.select("slot", "source", F.shiftleft(F.col("slot"), 64 - bits).alias("_at"))
-    return running_before(ordered, ["source"], "_at", F.lit(1).cast("long"), "block").drop("_at")
+    ranked = running_before(ordered, ["source"], "_at", F.lit(1).cast("long"), "block").drop("_at")
+    got = looked_up.groupBy(F.col("source").alias("_source")).agg(F.count(F.lit(1)).alias("got"))
+    short = shares.join(got, F.col("source").eqNullSafe(F.col("_source")), "left").select(
+        "source", F.coalesce("got", F.lit(0)).alias("got"), F.ceil(F.ceil("target") / block_words).alias("need")
+    ).where("got < need")
+    earlier = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    added = short.withColumn("first", F.lit(count) + F.coalesce(F.sum(F.col("need") - F.col("got")).over(earlier), F.lit(0))).withColumn(
+        "block", F.explode(F.sequence(F.col("got"), F.col("need") - 1))
+    ).select((F.col("first") + F.col("block") - F.col("got")).alias("slot"), "source", "block")
+    return ranked.unionByName(added)
 
 
 def mix_sources(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 
 import pytest
@@ -67,6 +68,17 @@ def test_mix_takes_the_targets_evenly(sizes):
     assert mix_sources(sizes.limit(0))[0].count() == 0
 
 
+def test_small_sources_take_their_whole_target(spark):
+    rows = [(0, "large", 100_000)] + [(i, f"small{i:02}", 20 + 9 * i) for i in range(1, 40)] + [(40, None, 30)]
+    mix, targets = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"))
+    taken, slots = defaultdict(int), defaultdict(set)
+    for r in mix.collect():
+        taken[r["source"]] += r["stop"] - r["start"]
+        slots[r["slot"]].add((r["source"], r["block"]))
+    assert all(len(blocks) == 1 for blocks in slots.values())
+    assert dict(taken) == {r["source"]: math.ceil(r["target"]) for r in targets.collect()}
+
+
 def test_whole_table(spark, odd_dir):
     got = document_mix(spark, odd_dir).collect()
     assert len(got) == spark.read.parquet(f"{odd_dir}/documents.parquet").count()
