@@ -8,6 +8,7 @@ up, a batch is first summed by itself and then added to the last totals.
 Batches are numbered and each is committed as a folder of its own, holding all
 totals after it. A batch that is sent again finds its folder and changes
 nothing; an attempt that broke off left no complete folder and is repeated.
+Batches may arrive in any order: the folder's name also tells its turn.
 """
 
 from __future__ import annotations
@@ -68,8 +69,8 @@ class TokenRollup:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
-    def _complete(self) -> dict[int, str]:
-        """The folders of committed batches by number."""
+    def _complete(self) -> dict[int, tuple[int, int, str]]:
+        """By number, the turn, number and folder of committed batches; folders named without a turn came first, by number."""
         hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
         root = hadoop.Path(self.path)
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -77,27 +78,28 @@ class TokenRollup:
         for status in fs.listStatus(root) if fs.exists(root) else []:
             folder = status.getPath()
             if folder.getName().startswith("batch-") and fs.exists(hadoop.Path(folder, "_SUCCESS")):
-                found[int(folder.getName().split("-")[1])] = folder.toString()
+                _, batch, *turn, _ = folder.getName().split("-")
+                found[int(batch)] = (int(turn[0]) if turn else 0, int(batch), folder.toString())
         return found
 
     def totals(self) -> DataFrame:
         """source, lang, tokenizer, documents and tokens after the last batch; groups without documents are gone."""
         done = self._complete()
         schema = "source string, lang string, tokenizer string, documents long, tokens long"
-        return self.spark.read.schema(schema).parquet(done[max(done)]) if done else self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(max(done.values())[-1]) if done else self.spark.createDataFrame([], schema)
 
     def commit(self, batch: int, changes: DataFrame) -> bool:
-        """Add signed ``changes`` as number ``batch``. False, and no change, if that batch or a later one is in.
+        """Add signed ``changes`` as number ``batch``. False, and no change, if that batch is in.
 
         ``changes`` has the grouping columns, tokens and sign; null sources and
         languages are groups of their own and a null count is 0. A batch without
         rows is committed too.
         """
         done = self._complete()
-        if done and batch <= max(done):
+        if batch in done:
             return False
         tokens = F.coalesce("tokens", F.lit(0))
         delta = changes.groupBy(*GROUP).agg(F.sum("sign").cast("long").alias("documents"), F.sum(tokens * F.col("sign")).cast("long").alias("tokens"))
         merged = self.totals().unionByName(delta).groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-        merged.where("documents != 0 or tokens != 0").coalesce(1).write.parquet(f"{self.path}/batch-{batch:012d}-{uuid.uuid4().hex}")
+        merged.where("documents != 0 or tokens != 0").coalesce(1).write.parquet(f"{self.path}/batch-{batch:012d}-{len(done) + 1:012d}-{uuid.uuid4().hex}")
         return True

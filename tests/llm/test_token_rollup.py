@@ -33,7 +33,7 @@ def test_totals_follow_the_changes(spark, vocabulary, tmp_path):
     gone, revised = counts.where("doc_id < 10"), counts.where("doc_id between 10 and 19")
     assert rollup.commit(4, signed_changes(gone, None))
     assert not rollup.commit(4, signed_changes(gone, None))
-    assert not rollup.commit(2, signed_changes(gone, None))
+    assert not rollup.commit(1, signed_changes(gone, None))
     longer = revised.withColumn("tokens", revised["tokens"] + 5)
     assert rollup.commit(5, signed_changes(revised, longer))
     assert rollup.commit(6, signed_changes(None, counts.limit(0)))
@@ -54,3 +54,16 @@ def test_a_broken_attempt_is_not_read(spark, vocabulary, tmp_path):
     (tmp_path / "batch-000000000009-broken").mkdir()
     assert rollup.commit(9, signed_changes(None, one))
     assert told(rollup) == {("a", "en", "byte_bpe_50k"): (1, 1)}
+
+
+def test_a_late_batch_is_added_once(spark, tmp_path):
+    def batch(documents):
+        return spark.createDataFrame([("a", "en", "v", 10, 1)] * documents, "source string, lang string, tokenizer string, tokens long, sign int")
+
+    rollup = TokenRollup(spark, str(tmp_path / "totals"))
+    assert rollup.commit(1, batch(1)) and rollup.commit(3, batch(2))
+    assert rollup.commit(2, batch(4))
+    assert told(rollup) == {("a", "en", "v"): (7, 70)}
+    assert not any(rollup.commit(n, batch(8)) for n in (1, 2, 3))
+    assert rollup.commit(4, batch(16))
+    assert told(rollup) == {("a", "en", "v"): (23, 230)}
