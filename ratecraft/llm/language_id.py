@@ -26,9 +26,9 @@ LONGEST_SAMPLE = 20_000
 BUCKET_BITS = 15
 WIDTH = 16
 EXCERPTS = (30, 120, 400)  # bytes
-TURNS = 4
+TURNS = 5
 BATCH = 64
-RATE = 20.0
+RATE = 5.0
 ACCEPTED_RIGHT = 0.99
 UNKNOWN = "und"
 CHUNK = 1 << 18
