@@ -150,8 +150,13 @@ def language_sample(docs: DataFrame, most: int = SAMPLE) -> pd.DataFrame:
     Only texts of up to ``LONGEST_SAMPLE`` characters are taken, so the sample has a fixed bound for each language.
     """
     labelled = docs.where(F.col("lang").isNotNull() & (F.length("text") <= LONGEST_SAMPLE) & F.col("doc_id").isNotNull())
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    picked = labelled.select("doc_id", "lang").withColumn("_turn", turn).where(F.col("_turn") <= most).select("doc_id").distinct()
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
+    # The counts tell which share of a language's rows gives twice the sample; only these are put in order.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31))
+    few = labelled.select("doc_id", "lang", place.alias("_place")).join(F.broadcast(counts), "lang").where(
+        F.col("_place") * F.col("_n") <= (2 * most + 100) * (1 << 31))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("_place", "doc_id"))
+    picked = few.withColumn("_turn", turn).where(F.col("_turn") <= most).select("doc_id").distinct()
     rows = labelled.select("doc_id", "text", "lang").join(F.broadcast(picked), "doc_id")
     return rows.orderBy(F.xxhash64("doc_id"), "text", "lang").select("text", "lang").toPandas()
 

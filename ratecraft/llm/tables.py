@@ -24,3 +24,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_batches(spark: SparkSession, rows: int = 500) -> None:
+    """From now on, hand this session's Python workers at most ``rows`` rows at once.
+
+    Texts are long next to usual rows. With Spark's default of 10,000 rows, a
+    batch and its copies in the JVM and in Python take hundreds of megabytes
+    for each task. A lower setting of the session stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(name))
+    spark.conf.set(name, str(min(now, rows) if now > 0 else rows))
