@@ -5,16 +5,25 @@ from __future__ import annotations
 import numpy as np
 
 
+BLOCK = 500
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Coefficients, the intercept last. ``y`` may hold probabilities; the intercept isn't shrunk."""
-    x = np.column_stack([x, np.ones(len(x))])
-    shrink = np.full(x.shape[1], ridge)
+    """Coefficients, the intercept last. ``y`` may hold probabilities; the intercept isn't shrunk.
+
+    Rows are taken in blocks, so that ``x`` can stay narrow and isn't copied as a whole.
+    """
+    shrink = np.full(x.shape[1] + 1, ridge)
     shrink[-1] = 1e-6
-    beta = np.zeros(x.shape[1])
+    beta = np.zeros(x.shape[1] + 1)
     for _ in range(50):
-        p = sigmoid(x @ beta)
-        slope = x.T @ (weight * (y - p)) - shrink * beta
-        curve = (x * (weight * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ x + np.diag(shrink)
+        slope, curve = -shrink * beta, np.diag(shrink)
+        for i in range(0, len(x), BLOCK):
+            rows = slice(i, i + BLOCK)
+            part = np.column_stack([x[rows], np.ones(len(x[rows]))]).astype(float)
+            p = sigmoid(part @ beta)
+            slope += part.T @ (weight[rows] * (y[rows] - p))
+            curve += (part * (weight[rows] * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ part
         step = np.linalg.solve(curve, slope)
         beta += step * min(1.0, 5.0 / max(np.abs(step).max(), 1e-12))
         if np.abs(step).max() < 1e-8:

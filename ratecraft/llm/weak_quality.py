@@ -162,7 +162,7 @@ def fit_quality(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE) -
     edge = some.select("h").distinct().orderBy("h").limit(sample).agg(F.max("h")).first()[0]
     taken = some.where(F.col("h") <= edge).dropDuplicates(["h"])
     rows = taken.select(_vote_code("text").alias("code"), _features("text").alias("x")).where("code != ''").toPandas()
-    x = np.stack(rows["x"].to_numpy()).astype(float)
+    x = np.stack(rows.pop("x").to_numpy())
     return QualityModel(fit_logistic(x, rows["code"].map(belief).to_numpy(float), np.ones(len(x))))
 
 
