@@ -226,8 +226,12 @@ def store_holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def days_to_nearest_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days since the last and until the next resolved holiday of each store, both directions."""
+    return holiday_distances(spark, data_dir, *sales_span(Tables(spark, data_dir).store_sales))
+
+
+def holiday_distances(spark: SparkSession, data_dir: str, lo: dt.date, hi: dt.date) -> DataFrame:
+    """The distances of ``days_to_nearest_holiday`` for every store and day from ``lo`` to ``hi``."""
     t = Tables(spark, data_dir)
-    lo, hi = sales_span(t.store_sales)
     elo, ehi = sales_span(t.holiday_events)
     glo, ghi = min(lo, elo or lo), max(hi, ehi or hi)
     flags = _resolved_flags(spark, data_dir, _store_day_grid(spark, data_dir, glo, ghi))
@@ -266,13 +270,8 @@ def family_share_of_store_sales(spark: SparkSession, data_dir: str) -> DataFrame
                       F.when(F.col("store_total") != 0, F.col("sales") / F.col("store_total")).alias("share"))
 
 
-def origin_frozen_history(spark: SparkSession, data_dir: str, origins: Sequence[str] | None = None) -> DataFrame:
-    """Series history frozen at each origin: sales lags, rolling mean / std and store transaction lags.
-
-    All columns come from one window pass per series over the dense panel,
-    looking only backward from the row, then the origin rows are kept.
-    """
-    panel = dense_panel(spark, data_dir).select("date", "store_nbr", "family", "sales", "transactions")
+def history_columns() -> list[F.Column]:
+    """Sales lags, rolling mean / std and store transaction lags of a dense panel row, counting the row's own day as 1."""
     w = Window.partitionBy(*SERIES).orderBy("date")
     cols = [F.lag("sales", k - 1).over(w).alias(f"sales_lag_{k}") for k in (1, 7, 14, 28)]
     for width in (7, 28):
@@ -280,8 +279,17 @@ def origin_frozen_history(spark: SparkSession, data_dir: str, origins: Sequence[
         full = F.count(F.lit(1)).over(frame) == width
         cols.append(F.when(full, F.avg("sales").over(frame)).alias(f"sales_ma_{width}"))
         cols.append(F.when(full, F.stddev_samp("sales").over(frame)).alias(f"sales_std_{width}"))
-    cols += [F.col("transactions").alias("transactions_lag_1"), F.lag("transactions", 6).over(w).alias("transactions_lag_7")]
-    feats = panel.select(F.col("date").alias("origin"), "store_nbr", "family", *cols)
+    return cols + [F.col("transactions").alias("transactions_lag_1"), F.lag("transactions", 6).over(w).alias("transactions_lag_7")]
+
+
+def origin_frozen_history(spark: SparkSession, data_dir: str, origins: Sequence[str] | None = None) -> DataFrame:
+    """Series history frozen at each origin: sales lags, rolling mean / std and store transaction lags.
+
+    All columns come from one window pass per series over the dense panel,
+    looking only backward from the row, then the origin rows are kept.
+    """
+    panel = dense_panel(spark, data_dir).select("date", "store_nbr", "family", "sales", "transactions")
+    feats = panel.select(F.col("date").alias("origin"), "store_nbr", "family", *history_columns())
     if origins is None:
         feats = feats.where(F.weekday("origin") == 0)
     else:
