@@ -74,7 +74,11 @@ def regime_cases(scored: DataFrame) -> DataFrame:
 
 def forecast_regime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE, sMAPE, bias and (perishable only) pinball losses and 80 % coverage per feature set and regime."""
-    cases = regime_cases(scored_forecasts(spark, data_dir))
+    return score_by_regime(regime_cases(scored_forecasts(spark, data_dir)))
+
+
+def score_by_regime(cases: DataFrame) -> DataFrame:
+    """The scores of ``forecast_regime_metrics`` for the cases of any forecasts."""
     perishable = F.col("regime") == "perishable"
     err = F.col("p") - F.col("y")
     aggs = [
@@ -210,11 +214,20 @@ def _regime_cost(which: int) -> F.Column:
         F.lit(REGIME_COSTS["non_perishable"][which]))
 
 
+def regime_costs(rows: DataFrame) -> DataFrame:
+    """Add ``order_qty`` and its ``cost`` at the regime's own cost ratio; rows have regime, quantiles and actual."""
+    return _costs(rows, _regime_cost(0), _regime_cost(1))
+
+
+def regime_orders(rows: DataFrame) -> DataFrame:
+    """Add ``order_qty`` at the regime's own cost ratio."""
+    return rows.withColumn("order_qty", order_quantity(_regime_cost(1) / (_regime_cost(0) + _regime_cost(1))))
+
+
 def newsvendor_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost of ordering at the regime's critical-ratio quantile, per forecast row."""
     rows = calibration_rows(spark, data_dir)
-    costed = _costs(rows, _regime_cost(0), _regime_cost(1))
-    return costed.select(
+    return regime_costs(rows).select(
         "feature_set", "origin", "date", "horizon_offset", "store_nbr", "family", "regime", "q10", "q50", "q90",
         "actual", "order_qty", "cost",
     )
