@@ -113,3 +113,40 @@ def fit_target_encoding(train: DataFrame, columns: Sequence[str], target: str) -
     table = target_encoding_table(train, columns, target)
     means = {r["column"]: r["m"] for r in table.groupBy("column").agg(F.first("_m").alias("m")).collect()}
     return TargetEncoding(table=table.drop("_m"), columns=list(columns), global_means=means)
+
+
+def cross_fitted_encoding(rows: DataFrame, columns: Sequence[str], target: str, fold: str = "fold") -> DataFrame:
+    """Add ``{column}_te``: smoothed target encodings that a row's own fold has no part in.
+
+    A row of fold k is encoded from the rows of all other folds, a row without
+    a fold (a holdout row) from all rows that have one. A category that those
+    rows lack gets their mean. Count, mean and spread are taken once for each
+    fold and category; the encodings are combined from this small table.
+    """
+    out = rows
+    for c in columns:
+        training = rows.where(F.col(fold).isNotNull())
+        parts = training.groupBy(F.col(fold).alias("_of"), F.col(c).alias("_cat")).agg(
+            F.count(F.lit(1)).alias("_n"), F.avg(target).alias("_m"), F.var_pop(target).alias("_v"))
+        folds = training.select(F.col(fold).alias("_for")).distinct().unionByName(
+            rows.sparkSession.range(1).select(F.lit(None).cast(training.schema[fold].dataType).alias("_for")))
+        seen = parts.join(F.broadcast(folds), F.col("_for").isNull() | (F.col("_for") != F.col("_of")))
+
+        def pooled(*by: str, seen: DataFrame = seen) -> DataFrame:
+            w = Window.partitionBy(*by)
+            mean = F.sum(F.col("_n") * F.col("_m")).over(w) / F.sum("_n").over(w)
+            return seen.withColumn("_mean", mean).groupBy(*by).agg(
+                F.sum("_n").alias("_n"), F.first("_mean").alias("_m"),
+                (F.sum(F.col("_n") * (F.col("_v") + F.pow(F.col("_m") - F.col("_mean"), 2))) / F.sum("_n")).alias("_v"))
+
+        whole = pooled("_for").select(F.col("_for").alias("_whole"), F.col("_m").alias("_all_m"), F.col("_v").alias("_all_v"))
+        each = pooled("_for", "_cat").join(whole, F.col("_for").eqNullSafe(F.col("_whole")))
+        weight, spread = F.col("_n") * F.col("_all_v"), F.col("_v")
+        share = weight / (weight + spread)
+        encoded = F.when(weight + spread == 0, F.col("_all_m")).otherwise(share * F.col("_m") + (1 - share) * F.col("_all_m"))
+        each = each.select("_for", "_cat", encoded.alias("_enc"))
+        whole = whole.select("_whole", "_all_m")
+        out = out.join(each, out[fold].eqNullSafe(each["_for"]) & out[c].eqNullSafe(each["_cat"]), "left").drop("_for", "_cat")
+        out = out.join(whole, out[fold].eqNullSafe(whole["_whole"]), "left").drop("_whole")
+        out = out.withColumn(f"{c}_te", F.coalesce("_enc", "_all_m")).drop("_enc", "_all_m")
+    return out

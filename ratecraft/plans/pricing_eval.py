@@ -20,6 +20,7 @@ from ratecraft.functions.columns import is_finite
 from ratecraft.functions.metrics import tweedie_unit, weighted_mean
 from ratecraft.operators.ranking import average_ranks, exact_percentiles, row_positions
 from ratecraft.operators.scoring import pricing_scores, rank_auc, with_equal_count_bins
+from ratecraft.operators.trends import centred_means
 from ratecraft.plans.insurance import POLICY_TARGETS_SQL, policy_targets
 from ratecraft.plans.pricing_splits import cv_fold_assignment
 from ratecraft.sources.tables import Tables
@@ -325,6 +326,18 @@ def prediction_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rating_factor_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and rating factor, the centred moving averages of predicted and actual pure premium along the factor."""
+    factors = Tables(spark, data_dir).policy.select(
+        "IDpol", *[F.col(c).cast("double") for c in ("BonusMalus", "DrivAge", "VehPower")], F.log1p("Density").alias("log_density"))
+    scored = scored_predictions(spark, data_dir).where(_valid()).select("IDpol", "model", "pred", "y").join(factors, "IDpol")
+    names = factors.columns[1:]
+    stack = ", ".join(f"'{n}', {n}" for n in names)
+    long = scored.selectExpr("model", "IDpol", "pred", "y", f"stack({len(names)}, {stack}) as (factor, value)")
+    out = centred_means(long, ["model", "factor"], ["value", "IDpol"], {"pred": "pred_trend", "y": "actual_trend"})
+    return out.select("model", "factor", "IDpol", "value", "pred_trend", "actual_trend")
+
+
 def pricing_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (model, fold) scores of stored out-of-fold predictions, plus a mean / population-std row per model."""
     folds = cv_fold_assignment(spark, data_dir).select("IDpol", "fold")

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.columns import right_closed_band, trimmed_equals
+from ratecraft.operators.encoders import cross_fitted_encoding as encode_across_folds
 from ratecraft.operators.encoders import fit_ordinal_codes, fit_target_encoding, target_encoding_table
 from ratecraft.plans.insurance import (
     BONUS_MALUS_EDGES,
@@ -32,7 +33,7 @@ from ratecraft.plans.insurance import (
     VEHICLE_POWER_EDGES,
     policy_targets,
 )
-from ratecraft.plans.pricing_splits import split_policies
+from ratecraft.plans.pricing_splits import cv_fold_assignment, split_policies
 
 ORDINAL_COLUMNS = ["Area", "VehBrand", "VehGas", "Region"]
 NUMERIC_COLUMNS = ["VehPower", "VehAge", "DrivAge", "BonusMalus", "Density"]
@@ -165,3 +166,10 @@ def gbm_pricing_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def pricing_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed target-encoding tables of Region and VehBrand for pure premium on the dev policies."""
     return target_encoding_table(dev_training_rows(spark, data_dir), TARGET_ENCODED_COLUMNS, TARGET).drop("_m")
+
+
+def cross_fitted_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region and VehBrand encoded by pure premium, without the claims of a policy's own fold; holdout policies from all dev policies."""
+    folds = cv_fold_assignment(spark, data_dir).select("IDpol", "fold")
+    rows = policy_targets(spark, data_dir).select("IDpol", *TARGET_ENCODED_COLUMNS, TARGET).join(folds, "IDpol", "left")
+    return encode_across_folds(rows, TARGET_ENCODED_COLUMNS, TARGET).select("IDpol", "fold", *[f"{c}_te" for c in TARGET_ENCODED_COLUMNS])
