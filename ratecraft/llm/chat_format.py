@@ -45,9 +45,14 @@ def unescape(text: str) -> str:
 
 @dataclass
 class Renderer:
-    """Visits messages and their parts, and gathers the text, the spans to learn and the attachments."""
+    """Visits messages and their parts, and gathers the text, the spans to learn and the attachments.
+
+    Text parts that follow one another are escaped as one string, so that no
+    control mark can be put together from several of them.
+    """
 
     pieces: list[str] = field(default_factory=list)
+    text: list[str] = field(default_factory=list)
     length: int = 0
     loss: list[tuple[int, int]] = field(default_factory=list)
     attachments: list[dict] = field(default_factory=list)
@@ -61,12 +66,17 @@ class Renderer:
         start = self.length
         for part in parts:
             getattr(self, f"visit_{part.get('type') or 'text'}", self.visit_unknown)(part)
+        self.write_text()
         if role == "assistant":
             self.loss.append((start, self.length))
         self.write(END)
 
     def visit_text(self, part: dict) -> None:
-        self.write(escape(part.get("text") or ""))
+        self.text.append(part.get("text") or "")
+
+    def write_text(self) -> None:
+        self.write(escape("".join(self.text)))
+        self.text.clear()
 
     def visit_image(self, part: dict) -> None:
         rows, columns = (-(-int(part.get(k) or PATCH) // PATCH) for k in ("height", "width"))
@@ -82,6 +92,7 @@ class Renderer:
         self.attach(part, 1)
 
     def attach(self, part: dict, tokens: int) -> None:
+        self.write_text()
         place = len(self.attachments)
         kind = escape_role(str(part["type"]))
         self.attachments.append({"place": place, "type": part["type"], "uri": part.get("uri"), "tokens": tokens})
@@ -97,6 +108,11 @@ def unescape_role(name: str) -> str:
     return name.replace("%7C", "|").replace("%25", "%")
 
 
+def plain_text(body: str) -> str:
+    """The text of a rendered message, without its placeholders."""
+    return "".join(unescape(stretch) for stretch in _MARK.split(body)[::2])
+
+
 def read_turns(formatted: str) -> list[tuple[str, str, list[int]]]:
     """The turns of a rendered chat: role, text and the places of its attachments."""
     turns, at = [], 0
@@ -105,7 +121,7 @@ def read_turns(formatted: str) -> list[tuple[str, str, list[int]]]:
         stop = formatted.index(END, mark.end())
         body = formatted[mark.end() : stop]
         places = [int(m[1].rpartition(":")[2]) for m in _MARK.finditer(body)]
-        turns.append((unescape_role(mark[1]), unescape(_MARK.sub("", body)), places))
+        turns.append((unescape_role(mark[1]), plain_text(body), places))
         at = stop + len(END)
     return turns
 
@@ -164,7 +180,7 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
             rows = []
             for row in batch.itertuples(index=False):
                 turns = read_turns(row.formatted)
-                learned = "".join(unescape(_MARK.sub("", row.formatted[s["start"] : s["stop"]])) for s in row.loss_spans)
+                learned = "".join(plain_text(row.formatted[s["start"] : s["stop"]]) for s in row.loss_spans)
                 told = "".join(f"{role}\n{text}\n" for role, text, _ in turns)
                 rows.append((
                     row.conv_id, len(turns), hashlib.sha256(told.encode("utf-8", "surrogatepass")).hexdigest(), len(learned),
