@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 from functools import lru_cache
 
@@ -27,13 +28,33 @@ GROUP = ["source", "lang", "tokenizer"]
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space as the tokenizer sees it, in runs too long for the look-ahead of ``SPLIT``.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
+
 @lru_cache(maxsize=4)
-def _encoding(name: str):
+def _encodings(name: str):
+    """The tokenizer, and one with the same vocabulary that takes white space as a single piece."""
     import tiktoken
 
     with open(SparkFiles.get(name), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tuple(tiktoken.Encoding(name, pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (SPLIT, r"\s+"))
+
+
+def _text_tokens(text: str, name: str) -> int:
+    """Number of tokens. The tokenizer would overflow its stack on a very long run of white space.
+
+    In front of a word such a run is one piece but for its last character, and at
+    the end of a text it is one piece, so it is encoded by itself.
+    """
+    words, spaces = _encodings(name)
+    count = at = 0
+    for run in LONG_SPACE.finditer(text):
+        stop = run.end() - (run.end() < len(text))
+        count += len(words.encode_ordinary(text[at : run.start()])) + len(spaces.encode_ordinary(text[run.start() : stop]))
+        at = stop
+    return count + len(words.encode_ordinary(text[at:]))
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
@@ -48,8 +69,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, text_col: str = "text") -> Da
 
     @F.pandas_udf("long")
     def tokens(texts: pd.Series) -> pd.Series:
-        encode = _encoding(name).encode_ordinary
-        return pd.Series([len(encode(t)) if t else 0 for t in texts], dtype="int64")
+        return pd.Series([_text_tokens(t, name) if t else 0 for t in texts], dtype="int64")
 
     return docs.select("doc_id", "source", "lang", F.lit(name.rpartition(".")[0] or name).alias("tokenizer"), tokens(F.col(text_col)).alias("tokens"))
 

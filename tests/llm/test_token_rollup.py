@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from collections import Counter
 
 import pytest
+import tiktoken
 
-from ratecraft.llm.token_rollup import TokenRollup, count_tokens, signed_changes
+from ratecraft.llm.token_rollup import SPLIT, TokenRollup, count_tokens, signed_changes
 
 SCHEMA = "doc_id long, text string, source string, lang string"
 
@@ -48,6 +50,19 @@ def test_totals_follow_the_changes(spark, vocabulary, tmp_path):
     assert told(rollup) == {}
 
 
+def test_long_white_space_is_counted(spark, vocabulary):
+    def counts(texts):
+        rows = spark.createDataFrame([(i, t, "a", "en") for i, t in enumerate(texts)], SCHEMA)
+        return [r["tokens"] for r in count_tokens(rows, vocabulary).orderBy("doc_id").collect()]
+
+    assert min(counts([" " * 2_000_000 + "a", "a" + "\n" * 2_000_000, " " * 2_000_000])) > 1
+    texts = [f"{a}{space * 12_000}{b}" for a in ("", "end.", "x ") for b in ("", "word", "\x1f", "5") for space in (" ", "\n", " \t")]
+    with open(vocabulary, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    whole = tiktoken.Encoding("whole", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    assert counts(texts) == [len(whole.encode_ordinary(t)) for t in texts]
+
+
 def test_a_broken_attempt_is_not_read(spark, vocabulary, tmp_path):
     rollup = TokenRollup(spark, str(tmp_path))
     one = count_tokens(spark.createDataFrame([(1, "x", "a", "en")], SCHEMA), vocabulary)
