@@ -24,13 +24,18 @@ KINDS = (
 )
 SHARED_OWNERS = 3
 LIVE_LENGTH = 12
+BLOCK = 256  # matches gathered in one array before it joins the others
 
 _SPAN = "struct<start:bigint,rank:int,stop:bigint,kind:string,value:string>"
 
 
 def _spans(rank: int, kind: str, least: int, prefix: str, gaps: Column, matches: Column) -> Column:
-    """Spans of ``matches``, which follow the stretches of ``gaps`` characters in turn."""
-    none = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{_SPAN}>").alias("out"))
+    """Spans of ``matches``, which follow the stretches of ``gaps`` characters in turn.
+
+    Appending to an array copies it, so spans are gathered in blocks: the time
+    stays about linear in a text with a hundred thousand matches.
+    """
+    none = F.array().cast(f"array<{_SPAN}>")
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + pair["gap"]
@@ -44,8 +49,24 @@ def _spans(rank: int, kind: str, least: int, prefix: str, gaps: Column, matches:
             F.when(F.length(value) >= least, F.concat(state["out"], F.array(span))).otherwise(state["out"]).alias("out"),
         )
 
+    def add_block(state: Column, block: Column) -> Column:
+        return F.aggregate(
+            block, F.struct(state["at"].alias("at"), none.alias("out")), add,
+            lambda done: F.struct(done["at"].alias("at"), F.concat(state["out"], F.array(done["out"])).alias("out")),
+        )
+
+    def blocks(pairs: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), (F.size(pairs) / BLOCK).cast("int")), lambda i: F.slice(pairs, i * BLOCK + 1, BLOCK)
+        )
+
     pairs = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
-    return F.aggregate(pairs, none, add, lambda state: state["out"])
+    # The array of one element lets Spark build the pairs once, not once a block.
+    return F.aggregate(
+        F.flatten(F.transform(F.array(pairs), blocks)),
+        F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<array<{_SPAN}>>").alias("out")),
+        add_block, lambda state: F.flatten(state["out"]),
+    )
 
 
 def find_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
