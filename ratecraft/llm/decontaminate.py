@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm.tables import corpus_table
+from ratecraft.llm.tables import corpus_table, stored
 from ratecraft.llm.word_hashes import sequence_hashes, text_words
 
 BUDGET = 0.15
 SHORT_WORDS = 8
 BLOCK_BYTES = 16_000_000
+TELLING_WORDS = 3  # ordinary text holds shorter items by chance
 
 _MATCHES = "array<struct<item_id:bigint,start:bigint,stop:bigint,edits:int>>"
 
@@ -118,23 +119,28 @@ class ItemIndex:
         return sorted(found.values(), key=lambda m: (m["start"], m["stop"], m["item_id"]))
 
 
-def benchmark_matches(docs: DataFrame, items: DataFrame, text_col: str = "text", budget: float = BUDGET) -> DataFrame:
-    """``docs`` with one more column: matches, the benchmark items that each text holds.
+def benchmark_matches(
+    docs: DataFrame, items: DataFrame, text_col: str = "text", budget: float = BUDGET, into: str = "matches",
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """``docs`` with one more column, named by ``into``: the benchmark items that each text holds.
 
     ``items`` has item_id and text. Words are compared without regard to A-Z or
     a-z and to the kind of white space. A match has at most ``budget`` times the
     item's words inserted, dropped or replaced, so items of up to 6 words match
     only word for word by default. No item is too short to be found: one of a
     word or two matches every text that happens to hold it. Null and empty texts
-    match nothing. All other columns and all rows stay.
+    match nothing. All other columns and all rows stay; a column that has the new
+    one's name is replaced.
 
-    The items are sent to the tasks in blocks of about ``BLOCK_BYTES``, each with
-    a scan of its own, so a large set of benchmarks needs more time, not memory.
+    The items are sent to the tasks in blocks of about ``block_bytes``. The result
+    of each block is stored before the next one starts, so a large set of
+    benchmarks needs more time, not memory.
     """
     items = items.where("text is not null").select(F.col("item_id").cast("long"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
-    out = docs.drop("matches").withColumn("matches", F.array().cast(_MATCHES))
+    blocks = 1 + size // block_bytes
+    out = docs.withColumn(into, F.array().cast(_MATCHES))
     for block in range(blocks):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in some.collect()], budget))
@@ -149,7 +155,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, text_col: str = "text",
                     out.append(index.value.matches(hashes[a:b], own))
             return pd.Series(out)
 
-        out = out.withColumn("matches", F.concat("matches", find(F.col(text_col))))
+        out = out.withColumn(into, F.concat(into, find(F.col(text_col))))
+        if block < blocks - 1:
+            out = stored(out, "benchmark-matches")
+            index.unpersist()
     return out
 
 
@@ -161,5 +170,11 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
-    return benchmark_matches(docs, items).where(F.size("matches") == 0).select(*docs.columns)
+    """``docs`` without those that hold a benchmark item of ``TELLING_WORDS`` words or more.
+
+    An item of a word or two says nothing about where a text comes from.
+    ``benchmark_matches`` reports it, but the documents stay.
+    """
+    found = benchmark_matches(docs, items, into="_in_benchmark")
+    telling = F.exists("_in_benchmark", lambda m: m["stop"] - m["start"] >= TELLING_WORDS)
+    return found.where(~telling).select(*docs.columns)
