@@ -4,8 +4,10 @@ The mix is a sequence of slots of equally many words. Slot t looks up the point
 ``frac(t * golden ratio)`` in the sources' cumulative shares, which spreads each
 source evenly over the sequence. Sources that got too few points for all their
 blocks, as small ones may, have the missing slots at the end. The k-th slot of a
-source takes the k-th block of words from that source's shuffled documents; a source larger in the mix than
-in the corpus starts its documents over, twice at most.
+source takes the k-th block of words from that source's shuffled documents; a
+source larger in the mix than in the corpus starts its documents over, twice at
+most. Read by slot, the corpus has every source in its share from the first
+stretch to the last.
 """
 
 from __future__ import annotations
@@ -137,25 +139,26 @@ def word_count(text: Column) -> Column:
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document the mix of all sources takes, next to its source's target."""
+    """How many words of every document the mix of all sources takes, from which slot on, next to its source's target."""
     docs = corpus_table(spark, data_dir, "documents")
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-words")
     mix, targets = mix_sources(sizes)
-    taken = mix.groupBy("doc_id").agg(F.sum(F.col("stop") - F.col("start")).alias("taken"))
+    taken = mix.groupBy("doc_id").agg(F.sum(F.col("stop") - F.col("start")).alias("taken"), F.min("slot").alias("first_slot"))
     goal = targets.withColumnRenamed("source", "_source")
     return (
         sizes.join(taken, "doc_id", "left").join(F.broadcast(goal), F.col("source").eqNullSafe(F.col("_source")))
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot")
     )
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix of their sources has them: a document appears once for each time that the mix begins it.
 
-    Documents without words, and those whose source has taken its target before
+    The rows are in the order of the slots where they begin. Documents without words, and those whose source has taken its target before
     their turn, don't appear. Rows that repeat an id come and go together.
     """
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-words")
     mix, _ = mix_sources(sizes)
-    begun = mix.where("start = 0").select(F.col("doc_id").alias("_begun"), "repeat").distinct()
-    return docs.join(begun, docs["doc_id"].eqNullSafe(F.col("_begun"))).select(*[docs[c] for c in docs.columns])
+    begun = mix.where("start = 0").groupBy(F.col("doc_id").alias("_begun"), "repeat").agg(F.min("slot").alias("_begins"))
+    mixed = docs.join(begun, docs["doc_id"].eqNullSafe(F.col("_begun")))
+    return mixed.orderBy("_begins").select(*[docs[c] for c in docs.columns])

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from ratecraft.llm.source_mix import document_mix, mix_sources, source_targets
+from ratecraft.llm.source_mix import document_mix, mix_sources, mixed_documents, source_targets, word_count
 
 
 def plain_targets(sizes, weights=(5, 2, 1), share=1.5, repeats=2):
@@ -79,6 +79,19 @@ def test_small_sources_take_their_whole_target(spark):
     assert dict(taken) == {r["source"]: math.ceil(r["target"]) for r in targets.collect()}
 
 
+def test_mixed_documents_follow_the_schedule(spark):
+    rows = [(i, "abc"[i % 3] if i % 7 else None, "word " * (1 + i * 37 % 300)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mix, _ = mix_sources(docs.select("doc_id", "source", word_count(docs["text"]).alias("size")))
+    begins = sorted((r["slot"], r["doc_id"]) for r in mix.where("start = 0").collect())
+    got = [r["doc_id"] for r in mixed_documents(docs).collect()]
+    slots = {}
+    for slot, doc in begins:
+        slots.setdefault(doc, []).append(slot)
+    order = [slots[doc].pop(0) for doc in got]
+    assert order == [slot for slot, _ in begins]
+
+
 def test_whole_table(spark, odd_dir):
     got = document_mix(spark, odd_dir).collect()
     assert len(got) == spark.read.parquet(f"{odd_dir}/documents.parquet").count()
