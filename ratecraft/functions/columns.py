@@ -6,6 +6,7 @@ code generation and can be pushed and pruned like any built-in.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -57,5 +58,14 @@ def seeded_uniform_key(seed: int, *cols: str | Column) -> Column:
     return F.xxhash64(F.lit(seed), *[col_of(c) for c in cols])
 
 
+def seeded_noise(seed: int, *cols: str | Column, scale: float = 1.0) -> Column:
+    """Gaussian noise that depends only on ``seed`` and the values of ``cols``, so that a lost task repeats it."""
+    radius, angle = (
+        (F.shiftrightunsigned(seeded_uniform_key(seed, *cols, F.lit(part)), 11) + F.lit(0.5)) / F.lit(2.0**53)
+        for part in ("radius", "angle")
+    )
+    return F.lit(scale) * F.sqrt(F.lit(-2.0) * F.log(radius)) * F.cos(F.lit(2 * math.pi) * angle)
+
+
 def trimmed_equals(c: str | Column, value: str) -> Column:
     return F.trim(col_of(c)) == F.lit(value)

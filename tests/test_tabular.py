@@ -98,3 +98,18 @@ def test_core_slice(spark, data_dir):
             c1, c2 = counts.get(f1, 0), counts.get(f2, 0)
             if c1 - c2 > 1:
                 assert c2 == avail[f2]
+
+
+def test_competition_frame(spark, small_dir):
+    exact = tb.competition_feature_frame(spark, small_dir, noise=0.0).toPandas().set_index("id")
+    noisy = tb.competition_feature_frame(spark, small_dir).toPandas().set_index("id").loc[exact.index]
+    assert exact.index.is_unique and len(exact) == tb.tabular_lag_frame(spark, small_dir).count()
+    raw = duck(small_dir).execute("SELECT DISTINCT * FROM store_sales").df().sort_values(["store_nbr", "family", "date", "id"]).set_index("id")
+    series = raw.groupby(["store_nbr", "family"], sort=False).sales
+    for name, want in (("lag_1", series.shift(1)), ("lag_364", series.shift(364)),
+                       ("ewm_a09_l7", series.transform(lambda s: s.shift(7).ewm(alpha=0.9).mean()))):
+        assert np.allclose(exact[name].astype(float), want.loc[exact.index], equal_nan=True), name
+    noise = (noisy["triangle_30"] - exact["triangle_30"]).dropna()
+    assert abs(noise.mean()) < 5 / len(noise) ** 0.5 and 0.9 < noise.std() < 1.1
+    again = tb.competition_feature_frame(spark, small_dir).toPandas().set_index("id").loc[exact.index]
+    assert again["triangle_16"].equals(noisy["triangle_16"])

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from ratecraft.operators.encoders import cross_fitted_encoding
-from ratecraft.operators.trends import centred_means
+from ratecraft.operators.trends import centred_means, triangular_means
 from ratecraft.plans import pricing_eval, pricing_features
 
 
@@ -71,3 +71,22 @@ def test_policies_of_a_fold_and_category_share_an_encoding(spark, data_dir):
     assert got.count() == policies.count() and got.where("Region_te is null or VehBrand_te is null").isEmpty()
     spread = got.join(policies, "IDpol").groupBy("fold", "Region").agg(F.countDistinct("Region_te").alias("k"))
     assert spread.where("k > 1").isEmpty()
+
+
+def test_triangular_means_equal_the_direct_sum(spark):
+    rng = np.random.default_rng(9)
+    rows = [(g, i, None if rng.random() < 0.2 else float(rng.exponential(1e4))) for g, n in (("a", 90), ("b", 12), ("c", 1)) for i in range(n)]
+    widths = [1, 2, 4, 5, 16, 17, 30, 120]
+    got = triangular_means(
+        spark.createDataFrame(rows, "g string, day int, v double"), ["g"], ["day"], "v", widths, shift=3, least=2, prefix="t").collect()
+    values = {(g, i): v for g, i, v in rows}
+    assert len(got) == len(rows)
+    for row in got:
+        for w in widths:
+            weights = [min(k + 1, w - k) for k in range(w)] if w % 2 else [2 * min(k + 1, w - k) - 1 for k in range(w)]
+            window = [(u, values.get((row["g"], row["day"] - 3 - w + 1 + k))) for k, u in enumerate(weights)]
+            known = [(u, v) for u, v in window if v is not None]
+            if len(known) < 2:
+                assert row[f"t_{w}"] is None
+            else:
+                assert np.isclose(row[f"t_{w}"], sum(u * v for u, v in known) / sum(u for u, _ in known), rtol=1e-9)
