@@ -6,8 +6,9 @@ ordinary one holds toxic wording. The best windows of a document, with its
 length, give a score calibrated on labelled documents.
 
 Two choices make short words visible to a compressor, which gains nothing from
-copying five bytes. Text is widened first: each letter, with those before it,
-becomes four bytes. And the toxic dictionary holds the same ordinary text as
+copying five bytes. Text is widened first: each letter, with those before it in
+its word, becomes four bytes, so an inflected word shares its stem with others
+wherever it stands. And the toxic dictionary holds the same ordinary text as
 the other, preceded by what sets toxic documents apart, so ordinary windows
 come out equally long under both.
 """
@@ -31,11 +32,12 @@ from ratecraft.llm.tables import corpus_table
 
 WINDOW = 64
 WIDE = 4
-CONTEXT = 4
+CONTEXT = 6
 LEVEL = 5
 ORDINARY_BYTES = 32_768
 EXCERPT = 400
 SAMPLE = 3000
+FOLDS = 3
 LONGEST_SAMPLE = 20_000
 THRESHOLD = 0.7
 
@@ -46,11 +48,14 @@ _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def widened(text: bytes) -> bytes:
-    """``WIDE`` bytes for each byte: a hash of it and the ``CONTEXT`` bytes before it, A-Z taken as a-z."""
-    low = _LOWER[np.frombuffer(b" " * CONTEXT + text, np.uint8)].astype(np.uint32)
+    """``WIDE`` bytes for each byte: a hash of it and up to ``CONTEXT`` bytes before it in its word, A-Z taken as a-z."""
+    low = _LOWER[np.frombuffer(b" " * CONTEXT + text, np.uint8)]
+    place = np.arange(len(low), dtype=np.int32)
+    depth = (place - np.maximum.accumulate(np.where(low == 32, place, 0)))[CONTEXT:]
     code = np.zeros(len(text), np.uint32)
-    for k in range(CONTEXT + 1):
-        code = code * np.uint32(0x01000193) + low[k : k + len(text)] * np.uint32(0x9E3779B1)
+    for back in range(CONTEXT, -1, -1):
+        letter = np.where(depth >= back, low[CONTEXT - back : len(low) - back], 0).astype(np.uint32)
+        code = code * np.uint32(0x01000193) + letter * np.uint32(0x9E3779B1)
     code = (code ^ (code >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
     return (code ^ (code >> np.uint32(13))).tobytes()
 
@@ -115,18 +120,40 @@ def _with_dictionaries(sample: pd.DataFrame) -> ToxicityModel:
     return ToxicityModel(widened(b" " + telling + b" " + usual), widened(usual))
 
 
+def best_cut(scores: np.ndarray, y: np.ndarray, weight: np.ndarray) -> float | None:
+    """The cut between two scores with the largest F1 of weighted rows; none where a class is missing."""
+    if not 0 < y.sum() < len(y):
+        return None
+    order = np.argsort(-scores, kind="stable")
+    ranked, caught, taken = scores[order], np.cumsum((weight * y)[order]), np.cumsum(weight[order])
+    between = np.flatnonzero(ranked[:-1] > ranked[1:])
+    if not len(between):
+        return None
+    at = between[(2 * caught / (taken + caught[-1]))[between].argmax()]
+    return float(ranked[at] + ranked[at + 1]) / 2
+
+
 def fit_toxicity(sample: pd.DataFrame, toxic_share: float) -> ToxicityModel:
-    """Train on rows (text, toxic 0/1). ``toxic_share`` is that of all labelled documents, for the calibration."""
+    """Train on rows (text, toxic 0/1). ``toxic_share`` is that of all labelled documents, for the calibration.
+
+    Each text is measured with dictionaries that haven't seen it. A logistic
+    curve is fitted to that and moved so that the cut which parts the two
+    classes best gets the score ``THRESHOLD``.
+    """
     sample = sample.dropna(subset=["text"]).drop_duplicates("text").reset_index(drop=True)
-    # Calibrate on texts that the dictionaries haven't seen, then train them on all.
-    unseen = sample.index % 3 == 0
-    model = _with_dictionaries(sample[~unseen])
-    x = np.array([model.features(t) for t in sample.text[unseen]], float).reshape(-1, 4)
-    y = sample.toxic[unseen].to_numpy(float)
+    x, y = np.zeros((len(sample), 4)), sample.toxic.to_numpy(float)
+    for fold in range(FOLDS):
+        unseen = sample.index % FOLDS == fold
+        if unseen.any():
+            part = _with_dictionaries(sample[~unseen])
+            x[unseen] = [part.features(t) for t in sample.text[unseen]]
     share = np.clip(y.mean() if len(y) else 0.5, 1e-3, 1 - 1e-3)
     toxic_share = float(np.clip(toxic_share, 1e-3, 1 - 1e-3))
     weight = np.where(y > 0, toxic_share / share, (1 - toxic_share) / (1 - share))
     beta = fit_logistic(x, y, weight)
+    cut = best_cut(x @ beta[:-1] + beta[-1], y, weight)
+    if cut is not None:
+        beta[-1] += np.log(THRESHOLD / (1 - THRESHOLD)) - cut
     model = _with_dictionaries(sample)
     model.beta = beta
     return model

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from ratecraft.llm.toxicity import document_toxicity, fit_toxicity, labelled_sample, toxicity_score
+from ratecraft.llm.toxicity import best_cut, document_toxicity, fit_toxicity, labelled_sample, toxicity_score, widened
 from ratecraft.llm.weak_quality import document_quality, estimate, good_documents
 
 
@@ -16,6 +16,22 @@ def test_toxicity_of_held_out_documents(spark, large_dir):
     auc = (ranks[toxic].sum() - toxic.sum() * (toxic.sum() + 1) / 2) / (toxic.sum() * (~toxic).sum())
     assert auc > 0.92
     assert rows["predicted"][~toxic].mean() < 0.01
+    assert rows["predicted"][toxic].mean() >= 0.9
+
+
+def test_cut_parts_the_classes():
+    scores, y = np.array([3.0, 2.0, 1.0, 1.0, -1.0, -2.0]), np.array([1.0, 1.0, 0.0, 1.0, 0.0, 0.0])
+    assert best_cut(scores, y, np.ones(6)) == 0.0
+    assert best_cut(scores, y, np.where(y > 0, 1.0, 9.0)) == 1.5
+    assert best_cut(scores, np.zeros(6), np.ones(6)) is None
+    assert best_cut(np.ones(6), y, np.ones(6)) is None
+
+
+def test_letters_count_with_those_before_them_in_their_word():
+    one, other = widened(b"so Losing x"), widened(b"many losers")
+    assert one[12:24] == other[20:32]
+    assert one[24:28] != other[32:36]
+    assert len(widened(b"")) == 0
 
 
 def test_toxicity_of_odd_texts(spark, data_dir):
