@@ -1,17 +1,14 @@
 """Scoring and comparing pricing models from their stored predictions.
 
 Predictions are kept long, one row per (policy, model). Jobs that compare two
-models turn them into one row per policy with one column per model (a single
-aggregation on IDpol, which co-partitions with the join to the policy
-targets) and then unfold every ordered model pair with ``explode``. The
-model list is small configuration, checked against a size limit before it
-is used to build columns.
+models gather them into one row per policy (a single aggregation on IDpol,
+which co-partitions with the join to the policy targets) and then unfold its
+pairs of models with ``explode``, for any number of models.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import permutations, combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,23 +22,11 @@ from ratecraft.plans.insurance import POLICY_TARGETS_SQL, policy_targets
 from ratecraft.plans.pricing_splits import cv_fold_assignment
 from ratecraft.sources.tables import Tables
 
-MAX_MODELS = 200  # pairwise jobs build one column per model
-
 
 def _valid(pred: str = "pred") -> F.Column:
     return is_finite(pred) & (F.col(pred) > 0)
 
 
-def model_names(predictions: DataFrame, models: Sequence[str] | None = None) -> list[str]:
-    """The configured models, or the distinct model names found (checked to be a small set)."""
-    if models is not None:
-        return list(models)
-    found = [r[0] for r in predictions.select("model").distinct().limit(MAX_MODELS + 1).collect()]
-    if len(found) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} models; pass the models to compare explicitly")
-    return sorted(found)
-
-
 def scored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """policy_prediction joined to the pricing targets: y = pure premium, w = clipped exposure."""
     preds = Tables(spark, data_dir).policy_prediction
@@ -176,36 +161,28 @@ def model_pairs(
     pred > 0, otherwise finite pred. Without ``with_targets`` the policy
     targets are not joined and y, w are null.
     """
-    preds = Tables(spark, data_dir).policy_prediction
-    names = model_names(preds, models)
-    ok = _valid() if positive else is_finite("pred")
-    valid = preds.where(ok & F.col("model").isin(*names))
-    wide = valid.groupBy("IDpol").agg(
-        *[F.max(F.when(F.col("model") == m, F.col("pred"))).alias(f"_m{i}") for i, m in enumerate(names)]
-    )
+    ok = (_valid() if positive else is_finite("pred")) & F.col("model").isNotNull()
+    if models is not None:
+        ok = ok & F.col("model").isin(*models)
+    valid = Tables(spark, data_dir).policy_prediction.where(ok)
+    # One row per policy with its predictions by model. Of repeated ones the largest stays, the last of its model in the sorted array.
+    by_policy = valid.groupBy("IDpol").agg(F.array_sort(F.collect_set(F.struct("model", "pred"))).alias("all"))
+    by_policy = by_policy.select("IDpol", F.filter(
+        "all", lambda p, i: ~F.coalesce(F.get("all", i + 1)["model"] == p["model"], F.lit(False))
+    ).alias("preds"))
     if with_targets:
         targets = policy_targets(spark, data_dir).select(
             "IDpol", F.col("pure_premium").alias("y"), F.col("Exposure").alias("w")
         )
-        wide = wide.join(targets, on="IDpol", how="inner")
+        by_policy = by_policy.join(targets, on="IDpol", how="inner")
     else:
-        wide = wide.withColumn("y", F.lit(None).cast("double")).withColumn("w", F.lit(None).cast("double"))
-    index = {m: i for i, m in enumerate(names)}
-    pairs = list(permutations(names, 2)) if ordered else list(combinations(sorted(names), 2))
-    if not pairs:
-        return wide.select(
-            "IDpol", F.lit(None).cast("string").alias("model_a"), F.lit(None).cast("string").alias("model_b"),
-            F.lit(None).cast("double").alias("pred_a"), F.lit(None).cast("double").alias("pred_b"), "y", "w",
-        ).where(F.lit(False))
-    unfolded = wide.select(
-        "IDpol", "y", "w",
-        F.explode(F.array(*[
-            F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"),
-                     F.col(f"_m{index[a]}").alias("pred_a"), F.col(f"_m{index[b]}").alias("pred_b"))
-            for a, b in pairs
-        ])).alias("p"),
-    ).select("IDpol", "p.model_a", "p.model_b", "p.pred_a", "p.pred_b", "y", "w")
-    return unfolded.where(F.col("pred_a").isNotNull() & F.col("pred_b").isNotNull())
+        by_policy = by_policy.withColumn("y", F.lit(None).cast("double")).withColumn("w", F.lit(None).cast("double"))
+    first = by_policy.select("IDpol", "y", "w", "preds", F.explode("preds").alias("a"))
+    others = F.filter("preds", lambda b: b["model"] != F.col("a.model") if ordered else b["model"] > F.col("a.model"))
+    return first.select("IDpol", "y", "w", "a", F.explode(others).alias("b")).select(
+        "IDpol", F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b"),
+        F.col("a.pred").alias("pred_a"), F.col("b.pred").alias("pred_b"), "y", "w",
+    )
 
 
 def _auction_rows(pairs: DataFrame) -> DataFrame:

@@ -4,10 +4,9 @@ Scale notes
 -----------
 * Raw sales are de-duplicated on ``id`` (repeated rows are full copies), a
   hash aggregation on one key.
-* The dense grid is generated, not joined: the distinct stores are a
-  DataFrame and each store row explodes the family list and the day sequence.
-  The family list and the first/last sales day are small dimension values
-  read once from a distributed aggregate (the family list is size-checked).
+* The dense grid joins the distinct stores with the distinct families, and
+  each pair explodes the day sequence. Only the first and last sales day pass
+  through the driver.
 * Window features run per series (store_nbr, family). On the dense panel
   every series has exactly one row per day, so no window partition can hold
   more than the number of days in the span.
@@ -33,7 +32,7 @@ PERISHABLE_FAMILIES = (
 )
 # Holiday-event types that give a day off (when not transferred away).
 DAY_OFF_TYPES = ("Holiday", "Transfer", "Additional", "Bridge")
-MAX_FAMILIES = 100_000
+GRID_PARTS = 32
 SERIES = ["store_nbr", "family"]
 
 
@@ -57,12 +56,16 @@ def sales_span(sales: DataFrame) -> tuple[dt.date, dt.date]:
     return row["lo"], row["hi"]
 
 
-def family_list(sales: DataFrame) -> list[str]:
-    """Distinct family names, size-checked before they become literals."""
-    names = [r[0] for r in sales.select("family").distinct().limit(MAX_FAMILIES + 1).collect()]
-    if len(names) > MAX_FAMILIES:
-        raise ValueError("too many families to build a dense grid")
-    return sorted(names)
+def store_families(sales: DataFrame) -> DataFrame:
+    """Every store with every family: store_nbr, family.
+
+    Each family lies in one of ``GRID_PARTS`` parts and each store in all of
+    them, so the pairs come from a join on equal keys.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(GRID_PARTS - 1))).alias("part")
+    stores = sales.select("store_nbr").distinct().select("store_nbr", parts)
+    families = sales.select("family").distinct().select("family", F.pmod(F.hash("family"), F.lit(GRID_PARTS)).alias("part"))
+    return stores.join(families, "part").select("store_nbr", "family")
 
 
 def day_sequence(lo: dt.date, hi: dt.date) -> F.Column:
@@ -132,11 +135,7 @@ def build_dense_panel(spark: SparkSession, data_dir: str, include_future: bool =
     t = Tables(spark, data_dir)
     sales = distinct_sales(spark, data_dir)
     lo, hi = sales_span(sales)
-    families = family_list(sales)
-    stores = sales.select("store_nbr").distinct()
-    grid = stores.select(
-        "store_nbr", F.explode(F.array(*[F.lit(f) for f in families])).alias("family"), day_sequence(lo, hi).alias("date")
-    )
+    grid = store_families(sales).select("store_nbr", "family", day_sequence(lo, hi).alias("date"))
     cells = sales.groupBy("date", "store_nbr", "family").agg(
         F.sum("sales").alias("_sales"), F.sum("onpromotion").alias("_promo"), F.count(F.lit(1)).alias("_rows")
     )

@@ -63,3 +63,15 @@ def test_fold_metrics_match_sql_over_the_stored_folds(spark, data_dir):
         assert row.n == sub.n.sum()
         assert abs(row.tweedie_dev_1_5 - sub.tweedie_dev_1_5.mean()) < 1e-9 * max(1, abs(row.tweedie_dev_1_5))
         assert abs(row.gini_std - sub.gini.std(ddof=0)) < 1e-9
+
+
+def test_pairs_of_many_models(spark, tmp_path):
+    rows = [(p, f"m{i:03}", float(p + i)) for p in (1, 2) for i in range(1, 221)]
+    rows += [(1, "m001", 0.5), (1, None, 3.0), (2, "none", float("nan")), (3, "m001", 4.0)]
+    spark.createDataFrame(rows, "IDpol long, model string, pred double").write.parquet(f"{tmp_path}/policy_prediction.parquet")
+    pairs = pe.model_pairs(spark, str(tmp_path), with_targets=False)
+    assert pairs.count() == 2 * 220 * 219
+    assert pairs.where("IDpol = 1 and model_a = 'm001' and model_b = 'm002'").select("pred_a", "pred_b").collect() == [(2.0, 3.0)]
+    assert pe.model_pairs(spark, str(tmp_path), ordered=False, with_targets=False).count() == 220 * 219
+    some = pe.model_pairs(spark, str(tmp_path), models=["m003", "m001"], with_targets=False)
+    assert {(r["model_a"], r["model_b"]) for r in some.collect()} == {("m001", "m003"), ("m003", "m001")}

@@ -65,3 +65,10 @@ def test_share_law(spark, data_dir):
     shares = rt.family_share_of_store_sales(spark, data_dir).where(F.col("store_total") != 0)
     sums = shares.groupBy("date", "store_nbr").agg(F.sum("share").alias("s"))
     assert sums.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
+
+
+def test_every_store_has_every_family(spark):
+    sales = spark.createDataFrame([(s, f"family {s * 7 + k}") for s in range(5) for k in range(7)] * 2, "store_nbr long, family string")
+    pairs = rt.store_families(sales)
+    assert pairs.count() == pairs.distinct().count() == 5 * 35
+    assert rt.store_families(sales.limit(0)).count() == 0
