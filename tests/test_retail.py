@@ -72,3 +72,11 @@ def test_every_store_has_every_family(spark):
     pairs = rt.store_families(sales)
     assert pairs.count() == pairs.distinct().count() == 5 * 35
     assert rt.store_families(sales.limit(0)).count() == 0
+
+
+def test_the_grid_is_filled_in_without_being_shuffled(spark, small_dir):
+    panel = rt.build_dense_panel(spark, small_dir)
+    plan = panel._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    wide = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "date" in line]
+    assert not wide, "only rows of the sources are dealt out, by store"
