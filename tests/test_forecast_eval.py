@@ -74,3 +74,8 @@ def test_feature_set_wilcoxon(spark, data_dir):
             var = m * (m + 1) * (2 * m + 1) / 24 - (t**3 - t).sum() / 48
             p = math.erfc(abs(w - m * (m + 1) / 4) / math.sqrt(var) / math.sqrt(2))
             assert abs(r.p_value - min(1.0, p)) < 1e-6
+
+
+def test_actual_sales_are_joined_without_looking_up_the_forecasts_first(spark, small_dir):
+    plan = fe.scored_forecasts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" not in plan and plan.count("demand_forecast.parquet") == 1
