@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecraft.operators import models as M
-from ratecraft.operators.boosting import BINS, boost, boosted_score, cut_points
+from ratecraft.operators.boosting import BINS, boost, boosted_score, cut_points, gather
 
 
 def squared(y, w, score):
@@ -60,3 +60,12 @@ def test_cut_points_share_the_weight():
     counts = np.bincount(np.searchsorted(cuts, values))
     assert len(cuts) == BINS - 1 and counts.min() > 150 and counts.max() < 163
     assert len(cut_points(np.zeros(9), np.ones(9))) == 0
+
+
+def test_arrays_serve_like_vectors(rows):
+    missing = rows.drop("features").withColumn("a", F.when(F.col("a") > 0, F.col("a")))
+    told = []
+    for data in (rows, gather(missing, ["a", "b"])):
+        trees = boost(data, F.col("y"), F.lit(1.0), squared, 0.0, [1.0], 2, 1)
+        told.append(boosted_score(data, 0.0, trees).groupBy("y", "_score").count().orderBy("y").collect())
+    assert told[0] == told[1] and len(told[0]) == 3
