@@ -113,3 +113,12 @@ def test_competition_frame(spark, small_dir):
     assert abs(noise.mean()) < 5 / len(noise) ** 0.5 and 0.9 < noise.std() < 1.1
     again = tb.competition_feature_frame(spark, small_dir).toPandas().set_index("id").loc[exact.index]
     assert again["triangle_16"].equals(noisy["triangle_16"])
+
+
+def test_each_exponential_mean_is_taken_once(spark, data_dir, monkeypatch):
+    taken, mean = [], tb.exponential_mean
+    monkeypatch.setattr(tb, "exponential_mean", lambda *a, **b: taken.append(a) or mean(*a, **b))
+    for build, alphas in ((tb.tabular_lag_frame, tb.EWM_ALPHAS), (tb.competition_feature_frame, tb.LONG_ALPHAS)):
+        taken.clear()
+        build(spark, data_dir)
+        assert len(taken) == len(alphas)
